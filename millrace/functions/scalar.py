@@ -18,8 +18,9 @@ GENRES = [
     "romance", "sci_fi", "thriller", "war", "western",
 ]
 
-# A bracketed group holding one word: where a film title is cut.
-SINGLE_WORD_BRACKET = r"\(\w+\)"
+# A bracketed group holding one word of letters (any script), digits or
+# underscores: where a film title is cut.
+SINGLE_WORD_BRACKET = r"\([\p{L}\p{Nd}_]+\)"
 
 # A word token: a run of two or more letters, digits or underscores, any script.
 WORD_TOKEN = r"[\p{L}\p{N}_]{2,}"
