@@ -8,8 +8,11 @@ inside each partition, and adds the counts of earlier partitions.  The only
 tables that meet in one place are per-partition counts, whose size is bounded
 by the number of partitions (times the number of groups a partition holds).
 
-The order must be total (end it with a unique key): equal keys could be read
-back in a different order when a task is retried.
+The numbered, range-partitioned rows are checkpointed to the shared folder
+before the two branches (counts and rows) read them: each branch would
+otherwise plan its own range exchange, whose sampled bounds can differ when
+the input arrives in a different order, and a retried task could number its
+rows differently.  The order must be total (end it with a unique key).
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.session import shuffle_partitions
+from millrace.session import shared_dir, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -28,6 +31,20 @@ def _cols(items: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def _numbered_ranges(df: DataFrame, keys: list[Column], n: int) -> DataFrame:
+    """Range-partition and sort on ``keys``; add partition id and position, then checkpoint."""
+    shared_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_mrid", F.monotonically_increasing_id())
+        .withColumn("_mpid", F.shiftright(F.col("_mrid"), _LOCAL_BITS))
+        .withColumn("_midx", F.col("_mrid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .drop("_mrid")
+    )
+    return ranged.checkpoint(eager=True)
+
+
 def ordered_row_number(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -44,14 +61,7 @@ def ordered_row_number(
     n = num_partitions or shuffle_partitions(spark)
     keys = _cols(partition_by) + _cols(order)
     groups = list(partition_by)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mrid", F.monotonically_increasing_id())
-        .withColumn("_mpid", F.shiftright(F.col("_mrid"), _LOCAL_BITS))
-        .withColumn("_midx", F.col("_mrid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("_mrid")
-    )
+    ranged = _numbered_ranges(df, keys, n)
     stats = ranged.groupBy("_mpid", *groups).agg(
         F.count(F.lit(1)).alias("_mcnt"), F.min("_midx").alias("_mfirst")
     )
@@ -71,31 +81,31 @@ def ordered_running_sum(
     order: Sequence[Column | str],
     value: str,
     name: str,
+    partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: running sum of ``value`` along a total ``order``, current row included.
+    """Add ``name``: running sum of ``value`` along a total ``order`` within each
+    ``partition_by`` group, current row included.
 
-    Inside each range partition a window partitioned by partition id (the
-    partition is already in place, so the window adds no data movement beyond
-    its own exchange) gives the local running sum; partition totals give the
-    offsets.
+    Inside each range partition a window over (partition id, group) gives the
+    local running sum; per-partition group totals give the offsets.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    keys = _cols(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mrid", F.monotonically_increasing_id())
-        .withColumn("_mpid", F.shiftright(F.col("_mrid"), _LOCAL_BITS))
-        .withColumn("_midx", F.col("_mrid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("_mrid")
-    )
-    totals = ranged.groupBy("_mpid").agg(F.sum(value).alias("_mtot"))
-    earlier = Window.orderBy("_mpid").rowsBetween(Window.unboundedPreceding, -1)
+    groups = list(partition_by)
+    keys = _cols(groups) + _cols(order)
+    ranged = _numbered_ranges(df, keys, n)
+    totals = ranged.groupBy("_mpid", *groups).agg(F.sum(value).alias("_mtot"))
+    earlier = Window.partitionBy(*groups).orderBy("_mpid").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_moff", F.coalesce(F.sum("_mtot").over(earlier), F.lit(0))).drop("_mtot")
-    local = Window.partitionBy("_mpid").orderBy("_midx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = ranged.withColumn("_mloc", F.sum(value).over(local)).join(F.broadcast(totals), "_mpid")
+    if not groups:
+        totals = F.broadcast(totals)
+    local = (
+        Window.partitionBy("_mpid", *groups)
+        .orderBy("_midx")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    out = ranged.withColumn("_mloc", F.sum(value).over(local)).join(totals, ["_mpid", *groups])
     out = out.withColumn(name, F.col("_moff") + F.col("_mloc"))
     return out.drop("_mpid", "_midx", "_moff", "_mloc")
 
@@ -111,14 +121,7 @@ def ordered_running_max_before(
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     keys = _cols(order)
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mrid", F.monotonically_increasing_id())
-        .withColumn("_mpid", F.shiftright(F.col("_mrid"), _LOCAL_BITS))
-        .withColumn("_midx", F.col("_mrid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("_mrid")
-    )
+    ranged = _numbered_ranges(df, keys, n)
     tops = ranged.groupBy("_mpid").agg(F.max(value).alias("_mtop"))
     earlier = Window.orderBy("_mpid").rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.withColumn("_mprev", F.max("_mtop").over(earlier)).drop("_mtop")
