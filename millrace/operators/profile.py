@@ -66,6 +66,23 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     return out
 
 
+def median_expression(value: str, count: str, cum: str, total: str):
+    """Aggregate expression for the exact median, given per-value counts with cumulative counts."""
+    lo_pos = F.floor((F.col(total) + 1) / 2)
+    hi_pos = F.ceil((F.col(total) + 1) / 2)
+    start = F.col(cum) - F.col(count) + 1
+    return (
+        F.min(F.when((start <= lo_pos) & (lo_pos <= F.col(cum)), F.col(value)))
+        + F.min(F.when((start <= hi_pos) & (hi_pos <= F.col(cum)), F.col(value)))
+    ) / 2.0
+
+
+def with_cumulative_counts(counts: DataFrame, value: str, count: str, cum: str = "_cum", total: str = "_total") -> DataFrame:
+    """Add running and total counts over the distinct values (a table of distinct values, one task)."""
+    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn(cum, F.sum(count).over(w)).withColumn(total, F.sum(count).over(Window.partitionBy()))
+
+
 def median_from_counts(counts: DataFrame, value: str, count: str) -> DataFrame:
     """Exact median of a column given its value counts, as a one-row table.
 
@@ -73,17 +90,5 @@ def median_from_counts(counts: DataFrame, value: str, count: str) -> DataFrame:
     distinct values, so memory grows with the number of distinct values, not
     rows.  An even count gives the mean of the two middle values.
     """
-    w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum(count).over(w)).withColumn("_total", F.sum(count).over(Window.partitionBy()))
-    lo_pos = F.floor((F.col("_total") + 1) / 2)
-    hi_pos = F.ceil((F.col("_total") + 1) / 2)
-    start = F.col("_cum") - F.col(count) + 1
-    return cum.agg(
-        (
-            (
-                F.min(F.when((start <= lo_pos) & (lo_pos <= F.col("_cum")), F.col(value)))
-                + F.min(F.when((start <= hi_pos) & (hi_pos <= F.col("_cum")), F.col(value)))
-            )
-            / 2.0
-        ).alias("median")
-    )
+    cum = with_cumulative_counts(counts, value, count)
+    return cum.agg(median_expression(value, count, "_cum", "_total").alias("median"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.scalar import hour_of_day, time_of_day
 from millrace.operators.clean import first_failing, latest_per_key
-from millrace.operators.profile import median_from_counts
+from millrace.operators.profile import median_expression, with_cumulative_counts
 from millrace.operators.ranking import ordered_row_number, top_n_per_group
 from millrace.operators.splits import assign_split, contiguous_folds
 from millrace.session import run_dir
@@ -99,17 +99,19 @@ def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Members and films are the sizes of the dimension tables.
     """
     events = rating_events(read_table(spark, data_dir, "film_ratings"))
-    per_value = events.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
+    # per-value counts are as many rows as distinct rating values; every
+    # statistic, the exact median included, comes from them in one pass
+    per_value = with_cumulative_counts(events.groupBy("rating").agg(F.count(F.lit(1)).alias("n")), "rating", "n")
     summary = per_value.agg(
         F.sum("n").cast("bigint").alias("ratings"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
         (F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean_rating"),
+        median_expression("rating", "n", "_cum", "_total").cast("double").alias("median_rating"),
     )
-    median = median_from_counts(per_value, "rating", "n").select(F.col("median").cast("double").alias("median_rating"))
     members = read_table(spark, data_dir, "members").agg(F.countDistinct("member_id").cast("bigint").alias("members"))
     films = read_table(spark, data_dir, "films").agg(F.countDistinct("film_id").cast("bigint").alias("films"))
-    row = summary.join(median, how="inner").join(members, how="inner").join(films, how="inner")
+    row = summary.join(members, how="inner").join(films, how="inner")
     return row.select(
         F.coalesce(F.col("ratings"), F.lit(0)).cast("bigint").alias("ratings"),
         "min_rating",
