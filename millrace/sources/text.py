@@ -47,7 +47,7 @@ def read_labeled_corpus(spark: SparkSession, root: str, categories: list[str] |
     Files are read whole; invalid bytes become U+FFFD and are then removed.
     Only folders listed in ``categories`` are kept when it is given.
     """
-    docs = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    docs = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     path = F.col("_metadata.file_path")
     label = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
     out = docs.select(
