@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.common import slices, texts_of, written
+from millrace.llm.shingles import shingle_hashes
 from millrace.sources.tables import read_table
 
 SAMPLE_ROWS = 8000
@@ -123,17 +124,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
-def learn_lexicon(sample: DataFrame, least_texts: int = 5, terms: int = LEXICON_TERMS) -> Lexicon:
+def _unlike_texts(sample: DataFrame) -> DataFrame:
+    """One text for each smallest shingle, so that most near copies go: they would make their chance words look typical."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            least = [int(h[0]) - 2**63 if len(h := shingle_hashes(t, 4)) else None for t in texts_of(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("text"), batch.column("toxic"), pa.array(least, pa.int64())], ["text", "toxic", "least"])
+
+    return sample.mapInArrow(run, "text string, toxic int, least long").groupBy("least", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
+
+
+def learn_lexicon(sample: DataFrame, least_texts: int = 4, least_share: float = 0.01, terms: int = LEXICON_TERMS) -> Lexicon:
     """Fit weights, exceptions and the midpoint on ``sample(text, toxic)``, a table of bounded size.
 
-    Terms are the heaviest of those in at least ``least_texts`` toxic texts.
-    A sample without toxic texts gives an empty lexicon, which scores 0.
+    Terms are the heaviest of those in at least ``least_texts`` toxic texts and
+    ``least_share`` of them.  A sample without toxic texts gives an empty
+    lexicon, which scores 0.
     """
-    sample = written(sample.repartition(16), "toxicity")
+    sample = written(_unlike_texts(sample), "toxicity")
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    least_texts = max(least_texts, math.ceil(least_share * totals.get(1, 0)))
     odds = F.log((F.col("toxic") + 0.5) / (totals.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (totals.get(0, 0) + 1))
     counted = _class_counts(sample, _terms).where(F.col("toxic") >= least_texts).withColumn("weight", odds).where("weight > 2")
-    heaviest = {r.term: r.weight for r in counted.orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(terms).collect()}
+    found = {r.term: r for r in counted.orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(terms).collect()}
+    # a beginning that always goes on in one way is replaced by the longer term
+    fixed = {t[:-1] for t, r in found.items() if t[:-1] in found and found[t[:-1]].toxic == r.toxic}
+    heaviest = {t: r.weight for t, r in found.items() if t not in fixed}
     # a longer term is needed only where it says clearly more than its beginnings
     weights = {t: w for t, w in heaviest.items() if not any(heaviest.get(t[:n], -9.0) > w - 1 for n in range(_SHORTEST, len(t)))}
     lexicon = Lexicon(weights)
