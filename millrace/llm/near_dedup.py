@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunks:
     distinct = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*by_set, "signature").agg(F.min("doc_id").alias("id"))
     distinct = written(distinct, "near_dedup")
     groups = _candidate_groups(distinct, chunks, width)
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    # merged at every size: the table of candidates grows with the corpus, and must not be broadcast
+    texts = docs.select(F.col("doc_id").alias("id"), "text").hint("merge")
     compared = groups.join(texts, "id").repartition("hub", "part").sortWithinPartitions("hub", "part").select("hub", "part", "id", "text")
     joined = smallest_members(_compare(compared, words, percent))
     roots = distinct.join(joined, "id", "left").select(*by_set, F.coalesce("component_id", "id").alias("component_id"))
