@@ -71,7 +71,7 @@ class WordEncoder:
     current texts stay.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -117,6 +117,10 @@ class WordEncoder:
         new = list(seen.difference(self.cache))
         if len(self.cache) + len(new) > self.cache_words:
             self.cache = {w: self.cache[w] for w in seen if w in self.cache}
+        if self.split is str.split:
+            for word, usual in zip(new, self._normalised(new), strict=True):
+                self.cache[word] = self._ids(usual)
+            return
         for start in range(0, len(new), 512):
             group = new[start : start + 512]
             joined = self.separator.join(group) + self.separator
@@ -126,6 +130,22 @@ class WordEncoder:
                 self.cache[word] = raw[at * 4 : end * 4]
                 at = end + 1
 
+    def _normalised(self, words: list[str]) -> list[str]:
+        normalizer = self.library.normalizer
+        return normalizer.normalize_str(" ".join(words)).split(" ") if normalizer and words else words
+
+    def _ids(self, word: str) -> bytes:
+        """Ids of a normalised word; a stop or comma after a letter or digit is a piece of its own."""
+        known = self.cache.get(word)
+        if known is None:
+            if word[-1] in ".," and word[-2:-1].isalnum():
+                known = self._ids(word[:-1]) + self._ids(word[-1])
+            else:
+                pieces, tokens = self.library.pre_tokenizer.pre_tokenize_str(word), self.library.model.tokenize
+                known = b"".join([t.id.to_bytes(4, "little") for piece, _ in pieces for t in tokens(piece)])
+            self.cache[word] = known
+        return known
+
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
