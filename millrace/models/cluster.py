@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,27 @@ def fuzzy_memberships(vec: str, centres: np.ndarray, m: float) -> Column:
     return F.when(on_centre > 0, hard).otherwise(soft)
 
 
+def _weighted_sums(centres: np.ndarray, m: float):
+    """A task that sums u^m, and u^m times the vectors, for each centre over its partition."""
+
+    def run(batches):
+        total = np.zeros((len(centres), centres.shape[1] + 1))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            square = ((x[:, None, :] - centres[None]) ** 2).sum(2)
+            on_centre = square == 0
+            with np.errstate(divide="ignore", invalid="ignore"):
+                near = square ** (-1.0 / (m - 1.0))
+                u = near / near.sum(1, keepdims=True)
+            first = on_centre & (np.cumsum(on_centre, 1) == 1)
+            w = np.where(on_centre.any(1, keepdims=True), first, u) ** m
+            total[:, 0] += w.sum(0)
+            total[:, 1:] += w.T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([total.reshape(-1).tolist()])], ["sums"])
+
+    return run
+
+
 def fuzzy_c_means(
     df: DataFrame,
     id_col: str,
@@ -39,14 +61,14 @@ def fuzzy_c_means(
     m: float = 2.0,
     tol: float = 1e-6,
     seed: int = 7,
-    max_iter: int = 300,
+    max_iter: int = 10_000,
 ) -> DataFrame:
     """(id, cluster, membership) rows of a fuzzy c-means fit.
 
     Starts from k points picked by a seeded hash of their id; each round is
-    one pass: memberships from the broadcast centres, then u^m-weighted sums
-    per cluster and dimension in a single aggregate.  Stops when no centre
-    coordinate moves by ``tol`` or more.
+    one pass that sums u^m-weighted vectors per cluster inside each partition.  Stops when no centre
+    coordinate moves by ``tol`` or more, and fails if that takes over
+    ``max_iter`` rounds.
     """
     data = df.select(id_col, F.col(vec).cast("array<double>").alias(vec)).persist()
     try:
@@ -59,21 +81,17 @@ def fuzzy_c_means(
         )
         centres = np.array([r[vec] for r in start], dtype=np.float64)
         for _ in range(max_iter):
-            u = fuzzy_memberships(vec, centres, m)
-            weighted = data.select(vec, F.transform(u, lambda x: F.pow(x, F.lit(m))).alias("_w"))
-            sums = weighted.agg(
-                F.array(*[F.sum(F.col("_w")[c]) for c in range(len(centres))]).alias("den"),
-                F.array(
-                    *[F.sum(F.col("_w")[c] * F.col(vec)[j]) for c in range(len(centres)) for j in range(dim)]
-                ).alias("num"),
-            ).collect()[0]
-            den = np.array(sums["den"], dtype=np.float64)
-            num = np.array(sums["num"], dtype=np.float64).reshape(len(centres), dim)
-            updated = np.where(den[:, None] > 0, num / np.where(den[:, None] > 0, den[:, None], 1.0), centres)
+            # one row of k * (dim + 1) numbers for each partition
+            parts = data.select(vec).mapInArrow(_weighted_sums(centres, m), "sums array<double>").collect()
+            sums = np.sum([np.array(r.sums) for r in parts] or [np.zeros(len(centres) * (dim + 1))], axis=0).reshape(len(centres), dim + 1)
+            den, num = sums[:, :1], sums[:, 1:]
+            updated = np.where(den > 0, num / np.where(den > 0, den, 1.0), centres)
             moved = float(np.max(np.abs(updated - centres))) if len(centres) else 0.0
             centres = updated
             if moved < tol:
                 break
+        else:
+            raise RuntimeError(f"fuzzy c-means still moves by {moved} after {max_iter} rounds")
         final = data.select(id_col, F.posexplode(fuzzy_memberships(vec, centres, m)).alias("cluster", "membership"))
         out = run_dir(df.sparkSession, "fuzzy_c_means")
         final.select(id_col, F.col("cluster").cast("int"), "membership").write.mode("overwrite").parquet(out)

@@ -51,9 +51,12 @@ def ordered_row_number(
     partition_by: Sequence[str] = (),
     name: str = "row_number",
     num_partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` within its ``partition_by`` group.
 
+    Positions are 64-bit inside; ``kind`` is the type of the added column.
+
     Equal to ``row_number()`` over the same window, computed with one range
     shuffle, a small aggregate of per-partition counts and a join back.
     """
@@ -72,7 +75,7 @@ def ordered_row_number(
         # at most one row per partition: a bounded table, safe to broadcast
         stats = F.broadcast(stats)
     out = ranged.join(stats, on=["_mpid", *groups], how="inner")
-    out = out.withColumn(name, (F.col("_moff") + F.col("_midx") - F.col("_mfirst") + 1).cast("int"))
+    out = out.withColumn(name, (F.col("_moff") + F.col("_midx") - F.col("_mfirst") + 1).cast(kind))
     return out.drop("_mpid", "_midx", "_mfirst", "_moff")
 
 

@@ -120,14 +120,21 @@ def bike_penalized_regression(
     regs: Sequence[float] = (0.01, 0.1, 1.0),
     l1_ratios: Sequence[float] = (0.0, 1.0),
 ) -> DataFrame:
-    """Elastic-net regressions on standardised features over a penalty grid; coefficients on the original scale."""
+    """Elastic-net regressions on standardised features over a penalty grid; coefficients on the original scale.
+
+    Minimises ``mean squared error / 2 + reg * (l1_ratio * |w|_1 + (1 - l1_ratio) / 2 * |w|^2)``.
+    The library scales the target to unit deviation first, which divides the
+    quadratic part of the penalty by that deviation; it is multiplied in here.
+    """
     data = regression_rows(spark, data_dir).cache()
     rows = []
     try:
+        deviation = data.agg(F.stddev_pop(TARGET)).first()[0] or 1.0
         for reg in regs:
             for l1 in l1_ratios:
+                linear, square = reg * l1, reg * (1 - l1) * deviation
                 model = LinearRegression(
-                    labelCol=TARGET, regParam=reg, elasticNetParam=l1, standardization=True, maxIter=1000, tol=1e-10
+                    labelCol=TARGET, regParam=linear + square, elasticNetParam=linear / ((linear + square) or 1.0), standardization=True, maxIter=1000, tol=1e-10
                 ).fit(data)
                 for term, value in _coefficient_rows(model, [("rmse", float(model.summary.rootMeanSquaredError))]):
                     rows.append((float(reg), float(l1), term, value))

@@ -10,6 +10,8 @@ the 22 numeric features (nulls as 0), then the classifier.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +19,6 @@ from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassi
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ PAGE_FEATURES = [
     "numwords_in_url", "parametrizedLinkRatio", "spelling_errors_ratio",
 ]
 MISSING = "?"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 SEED = 42
 
 # Decision-tree settings searched by the tuning jobs, in grid order.
@@ -42,11 +44,11 @@ TREE_GRID = [(imp, depth, bins) for imp in ("gini", "entropy") for depth in (5,
 
 
 def numeric_pages(pages: DataFrame) -> DataFrame:
-    """``?`` becomes 0 and every feature and the label become doubles (null if not a number)."""
+    """``?`` becomes 0 and every feature and the label become doubles (null if not a finite decimal number)."""
 
     def num(c: str):
         text = F.col(c).cast("string")
-        return F.when(text == MISSING, F.lit("0")).otherwise(text).try_cast("double").alias(c)
+        return F.when(text == MISSING, F.lit(0.0)).when(text.rlike(DECIMAL_TEXT), text.try_cast("double")).alias(c)
 
     return pages.select("urlid", "url", "alchemy_category", *[num(c) for c in PAGE_FEATURES], num("label"))
 
@@ -138,7 +140,7 @@ def scored_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def auc_of(scored: DataFrame) -> float:
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(scored.select("label", "probability")))
 
 
@@ -183,62 +185,49 @@ def _grid_rows(spark: SparkSession, scores: list[float], metric: str) -> DataFra
     return spark.createDataFrame(rows, f"impurity string, max_depth int, max_bins int, {metric} double, best boolean")
 
 
+def grid_scores(fit_part: DataFrame, valid: DataFrame) -> list[float]:
+    """Validation AUC of each tree setting; the feature stages are fitted once, on ``fit_part`` alone."""
+    stages = Pipeline(stages=feature_stages(_categories(fit_part))).fit(fit_part)
+    train, rest = (stages.transform(part).select("urlid", "label", "features").persist() for part in (fit_part, valid))
+
+    def score(setting: tuple[str, int, int]) -> float:
+        impurity, depth, bins = setting
+        tree = DecisionTreeClassifier(labelCol="label", impurity=impurity, maxDepth=depth, maxBins=bins, seed=SEED).fit(train)
+        return auc_of(tree.transform(rest).select("label", vector_to_array("probability")[1].alias("probability")))
+
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return list(pool.map(score, TREE_GRID))
+    finally:
+        train.unpersist()
+        rest.unpersist()
+
+
+def _tuned(spark: SparkSession, job: str, train: DataFrame, test: DataFrame, scores: list[float], metric: str) -> DataFrame:
+    """The scored grid; the best setting is refitted on all training pages and its test AUC written."""
+    best = TREE_GRID[max(range(len(scores)), key=lambda i: (scores[i], -i))]
+    final = tree_pipeline(train, *best).fit(train)
+    _write_report(spark, run_dir(spark, job), [("test_auc", auc_of(scored_rows(final, test)))])
+    return _grid_rows(spark, scores, metric)
+
+
 def page_tree_holdout_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC of the 18 tree settings on an 80/20 split of the training pages; best refit on all training."""
     train, test = split_pages(_labelled_pages(spark, data_dir))
-    tagged = assign_split(train, ["urlid"], [0.8, 0.2], SEED + 1, "_part").cache()
-    try:
-        fit_part = tagged.where(F.col("_part") == 0)
-        valid = tagged.where(F.col("_part") == 1)
-        scores = [
-            auc_of(scored_rows(tree_pipeline(fit_part, imp, depth, bins).fit(fit_part), valid))
-            for imp, depth, bins in TREE_GRID
-        ]
-    finally:
-        tagged.unpersist()
-    result = _grid_rows(spark, scores, "auc")
-    imp, depth, bins = TREE_GRID[max(range(len(scores)), key=lambda i: (scores[i], -i))]
-    final = tree_pipeline(train, imp, depth, bins).fit(train)
-    _write_report(spark, run_dir(spark, "page_tree_holdout"), [("test_auc", auc_of(scored_rows(final, test)))])
-    return result
+    tagged = assign_split(train, ["urlid"], [0.8, 0.2], SEED + 1, "_part")
+    scores = grid_scores(tagged.where(F.col("_part") == 0), tagged.where(F.col("_part") == 1))
+    return _tuned(spark, "page_tree_holdout", train, test, scores, "auc")
 
 
 def page_tree_cv_tuning(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Mean k-fold validation AUC of the 18 tree settings, feature stages refit inside each fold."""
+    """Mean k-fold validation AUC of the 18 tree settings, feature stages sized and fitted inside each fold."""
     train, test = split_pages(_labelled_pages(spark, data_dir))
-    fold_col = F.floor(
-        F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(SEED)), F.col("urlid").cast("string"))), 9, 8), 16, 10).cast(
-            "double"
-        )
-        / float(16**8)
-        * folds
-    ).cast("int")
-    data = train.withColumn("fold", fold_col).cache()
-    try:
-        base = tree_pipeline(data)
-        tree = base.getStages()[-1]
-        grid = (
-            ParamGridBuilder()
-            .addGrid(tree.impurity, ["gini", "entropy"])
-            .addGrid(tree.maxDepth, [5, 10, 20])
-            .addGrid(tree.maxBins, [8, 16, 32])
-            .build()
-        )
-        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-        cv = CrossValidator(
-            estimator=base, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4, seed=SEED
-        )
-        model = cv.fit(data)
-        by_setting = {
-            (m[tree.impurity], m[tree.maxDepth], m[tree.maxBins]): float(v) for m, v in zip(grid, model.avgMetrics)
-        }
-    finally:
-        data.unpersist()
-    scores = [by_setting[s] for s in TREE_GRID]
-    _write_report(
-        spark, run_dir(spark, "page_tree_cv"), [("test_auc", auc_of(scored_rows(model.bestModel, test)))]
-    )
-    return _grid_rows(spark, scores, "mean_auc")
+    digest = F.md5(F.concat_ws(":", F.lit(str(SEED)), F.col("urlid").cast("string")))
+    share = F.conv(F.substring(digest, 9, 8), 16, 10).cast("double") / float(16**8)
+    data = train.withColumn("fold", F.floor(share * folds).cast("int"))
+    by_fold = [grid_scores(data.where(F.col("fold") != f), data.where(F.col("fold") == f)) for f in range(folds)]
+    scores = [sum(each) / folds for each in zip(*by_fold, strict=True)]
+    return _tuned(spark, "page_tree_cv", train, test, scores, "mean_auc")
 
 
 _NUMERIC = ", ".join(

@@ -78,7 +78,7 @@ def load_film_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/tagged")
     stored = spark.read.parquet(f"{out}/tagged")
-    stored.where(F.col("status") == "quarantined").drop("status").write.mode("overwrite").parquet(f"{out}/quarantine")
+    stored.where(F.col("status") == "quarantined").drop("status").distinct().write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = stored.where(F.col("status") == "valid").select(*RATING_COLUMNS)
     latest = latest_per_key(valid, ["member_id", "film_id"], ["rated_at", "rating"], [])
     table = latest.select("member_id", "film_id", "rating", F.timestamp_seconds("rated_at").alias("rated_at"))
@@ -193,7 +193,7 @@ def per_member_holdout(
     candidate = F.col("position").between(start, stop)
     if max_test > 0:
         candidates = numbered.where(candidate)
-        ranked = ordered_row_number(candidates, [F.col("member_id").asc(), F.col("position").asc()], name="_order")
+        ranked = ordered_row_number(candidates, [F.col("member_id").asc(), F.col("position").asc()], name="_order", kind="bigint")
         chosen = ranked.where(F.col("_order") <= max_test).select("member_id", "film_id", F.lit(True).alias("_test"))
         numbered = numbered.join(chosen, ["member_id", "film_id"], "left")
         is_test = F.col("_test").isNotNull()
