@@ -60,10 +60,15 @@ def duplicate_groups(docs: DataFrame, salts: int = SALTS, digest=_sha256) -> Dat
 
 def drop_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The rows of ``docs`` that stay, one for each distinct text, with all their columns."""
-    kept = text_groups(docs, salts).select("_digest", F.col("keep_id").alias("_keep_id"))
-    rows = _digested(docs, _sha256).drop("_content").alias("d")
-    same = (F.col("d._digest") == F.col("k._digest")) & F.col("d.doc_id").eqNullSafe(F.col("k._keep_id"))
-    return rows.join(kept.alias("k"), same, "left_semi").dropDuplicates(["_digest", "doc_id"]).select(*docs.columns)
+    # plain columns as keys, null ids included: the join's partitioning then serves the last step too
+    keys = ["_digest", "_id", "_no_id"]
+
+    def keyed(rows: DataFrame, id_col: str) -> DataFrame:
+        return rows.withColumns({"_id": F.coalesce(id_col, F.lit(0).cast("long")), "_no_id": F.col(id_col).isNull()})
+
+    kept = keyed(text_groups(docs, salts), "keep_id").select(*keys)
+    rows = keyed(_digested(docs, _sha256).drop("_content"), "doc_id")
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
