@@ -107,3 +107,14 @@ def test_isotonic_matches_pool_adjacent_violators(spark, sf001):
         assert got[t][1] == pytest.approx(w, rel=1e-9)
     fitted = [got[t][1] for t, _, _ in rows]
     assert all(b >= a - 1e-12 for a, b in zip(fitted, fitted[1:]))
+
+
+def test_ridge_minimises_the_stated_objective(spark, sf001):
+    rows = K.regression_rows(spark, sf001).select("features", K.TARGET).collect()
+    x, y = np.array([r.features.toArray() for r in rows]), np.array([float(r[1]) for r in rows])
+    deviation = x.std(0)
+    z = (x - x.mean(0)) / np.where(deviation > 0, deviation, 1)
+    got = K.bike_penalized_regression(spark, sf001, regs=(1.0,), l1_ratios=(0.0,)).collect()
+    want = np.linalg.solve(z.T @ z / len(y) + np.eye(z.shape[1]), z.T @ (y - y.mean()) / len(y)) / np.where(deviation > 0, deviation, 1)
+    values = [r.value for r in got if r.term not in ("intercept", "rmse")]
+    assert np.allclose(values, want, rtol=1e-3, atol=1e-6)
