@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "occupations", "members", "films", "film_ratings", "purchase_log", "web_pages",
-    "bike_hours", "posts", "vector_lines", "socket_lines", "arm_log",
+    "bike_hours", "posts", "vector_lines", "word_pairs", "socket_lines", "arm_log",
 ]
 
 
