@@ -1,4 +1,4 @@
-"""Frequent itemsets with Spark's parallel FP-growth."""
+"""Frequent itemsets and association rules with Spark's parallel FP-growth."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def frequent_itemsets(baskets: DataFrame, items: str = "items", min_support: flo
     prepared = baskets.select(F.array_distinct(F.col(items)).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(prepared)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+
+
+def association_rules(baskets: DataFrame, items: str = "items", min_support: float = 0.3, min_confidence: float = 0.5) -> DataFrame:
+    """``antecedent, consequent, support, confidence, lift`` of every rule from a set of items to one more item."""
+    prepared = baskets.select(F.array_distinct(F.col(items)).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(prepared)
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"), F.element_at("consequent", 1).alias("consequent"), "support", "confidence", "lift"
+    )

@@ -6,7 +6,7 @@ copies).  Buyer and product names compare trimmed and lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.scalar import normalized_text
@@ -107,6 +107,37 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_support: float
     return frequent_itemsets(baskets, "items", min_support)
 
 
+def offers_by_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """``buyer, product, confidence, rules, rank``: what the rules suggest to each buyer who lacks it.
+
+    A rule meets only baskets that hold the first item of its antecedent.
+    """
+    keyed = rules.select(F.element_at("antecedent", 1).alias("item"), "antecedent", F.col("consequent").alias("product"), "confidence")
+    held = baskets.select("buyer", "items", F.explode("items").alias("item"))
+    offered = held.join(keyed, "item").where(
+        (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("product"))
+    )
+    best = offered.groupBy("buyer", "product").agg(F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rules"))
+    order = Window.partitionBy("buyer").orderBy(F.desc("confidence"), "product")
+    return best.withColumn("rank", F.row_number().over(order))
+
+
+def product_offers(
+    spark: SparkSession, data_dir: str, min_support: float = 0.3, min_confidence: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """Products to offer each buyer, because buyers of the same things usually buy them too.
+
+    The rules are written to ``out_dir/rules`` with their support, confidence and lift.
+    """
+    from millrace.models.patterns import association_rules
+
+    path = f"{out_dir or run_dir(spark, 'product_offers')}/rules"
+    baskets = buyer_baskets(clean_purchases(read_table(spark, data_dir, "purchase_log")))
+    association_rules(baskets, "items", min_support, min_confidence).write.parquet(path)
+    # read back, so that the planner knows how large the rule table is
+    return offers_by_rules(baskets, spark.read.parquet(path))
+
+
 PURCHASE_SUMMARY_SQL = """
 WITH p AS (
   SELECT purchase_id, any_value(lower(trim(buyer))) AS buyer, any_value(price) AS price

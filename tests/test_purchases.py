@@ -61,3 +61,44 @@ def test_frequent_product_sets_brute_force(spark):
             if n >= need:
                 want[combo] = n
     assert got == want
+
+
+def brute_force_offers(baskets, min_support, min_confidence):
+    """``{(buyer, product): (confidence, rules, rank)}`` by trying every set of products."""
+    from itertools import combinations
+    from math import ceil
+
+    universe = sorted(set().union(*baskets.values()))
+    holders = lambda items: sum(items <= b for b in baskets.values())
+    found = {}
+    for size in range(1, len(universe)):
+        for antecedent in map(set, combinations(universe, size)):
+            for product in set(universe) - antecedent:
+                both = holders(antecedent | {product})
+                if both >= max(1, ceil(min_support * len(baskets))) and both / holders(antecedent) >= min_confidence:
+                    for buyer, basket in baskets.items():
+                        if antecedent <= basket and product not in basket:
+                            found.setdefault(buyer, {}).setdefault(product, []).append(both / holders(antecedent))
+    return {
+        (buyer, product): (max(c), len(c), rank)
+        for buyer, offers in found.items()
+        for rank, (product, c) in enumerate(sorted(offers.items(), key=lambda x: (-max(x[1]), x[0])), 1)
+    }
+
+
+def test_product_offers_match_brute_force(spark):
+    from millrace.models.patterns import association_rules
+
+    baskets = {"ann": {"a", "b", "c"}, "bob": {"a", "b"}, "cy": {"a", "c"}, "di": {"b"}, "ed": {"a", "b", "c", "d"}, "flo": {"d"}, "gus": {"b", "c"}}
+    table = spark.createDataFrame([(k, sorted(v)) for k, v in baskets.items()], "buyer string, items array<string>")
+    got = P.offers_by_rules(table, association_rules(table, "items", 0.25, 0.5)).collect()
+    want = brute_force_offers(baskets, 0.25, 0.5)
+    assert want and {(r.buyer, r["product"]): (pytest.approx(r.confidence), r.rules, r["rank"]) for r in got} == want
+
+
+def test_nobody_is_offered_a_product_they_have(spark, sf001, tmp_path):
+    offers = P.product_offers(spark, sf001, min_support=0.05, min_confidence=0.1, out_dir=str(tmp_path))
+    bought = P.clean_purchases(spark.read.parquet(f"{sf001}/purchase_log.parquet")).select("buyer", "product")
+    assert offers.count() > 0
+    assert offers.join(bought, ["buyer", "product"]).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/rules").columns == ["antecedent", "consequent", "support", "confidence", "lift"]
