@@ -95,7 +95,9 @@ def _links_within(ids: np.ndarray, sets: list[np.ndarray], hub: int, percent: in
             present = np.zeros((len(sets), 4096), np.float32)
             present[owner[a:b], column[a:b] - first] = 1
             both += present[rows] @ present.T
-        return 100 * both.astype(np.int64) >= percent * (sizes[rows, None] + sizes[None, :] - both.astype(np.int64))
+        mask = 100 * both.astype(np.int64) >= percent * (sizes[rows, None] + sizes[None, :] - both.astype(np.int64))
+        mask[np.arange(len(rows)), rows] = True  # shingles that only one set has are not counted above
+        return mask
 
     label = np.arange(len(sets))
     near = similar(np.array([hub]))[0]

@@ -152,6 +152,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == brute_components(texts, 4, 80)
 
 
+def test_longer_copies_are_linked_through_what_they_extend(spark):
+    """Many of the longer texts are similar only to the one that they extend, and not to the hub of the group."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base = [word() for _ in range(120)]
+    copies = [[*base[:place], word(), *base[place + 1 :]] for place in range(4, 116, 2)]
+    texts = [" ".join(x) for x in [base, *copies, *([*copy, *(word() for _ in range(12 + i % 17))] for i, copy in enumerate(copies))]]
+    got = near_dedup.near_duplicates(documents(spark, texts), words=4)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == brute_components(texts, 4, 80)
+
+
 def test_near_dedup_keeps_columns_and_clean_documents(spark):
     docs = documents(spark, near_texts()).selectExpr("*", "lang AS hub", "lang AS part")
     kept = near_dedup.drop_near_duplicates(docs)
