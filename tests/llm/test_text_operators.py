@@ -299,3 +299,21 @@ def test_licences_in_other_typography(spark):
     texts = [mit, "MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit.upper().replace("SUBLICENSE", "sub-licence").replace(",", ""), mit + " And more.", "RELEASED under the MIT Licence\nbody text", None, "", "x"]
     got = {r.doc_id: (r.licence, r.notices) for r in licences.scan_licences(documents(spark, texts)).collect()}
     assert got == {0: ("MIT", []), 1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"]), 4: (None, []), 5: (None, []), 6: (None, [])}
+
+
+def test_longer_licences_and_usual_notices(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_data")
+    names = sorted(os.listdir(folder))
+    whole = [open(os.path.join(folder, name), encoding="utf-8").read() for name in names]
+    wrapped = [" ".join(text.split()) for name, text in zip(names, whole, strict=True) if name == "MPL-2.0.txt"]
+    terms = whole[names.index("Apache-2.0.txt")].partition("   APPENDIX")[0]
+    apache = "# Copyright 2020 Some One\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.\nimport os"
+    gnu = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version. */"""
+    lines = ["// SPDX-License-Identifier: MIT\nx", "# SPDX-License-Identifier: GPL-2.0+\nx", "# SPDX-License-Identifier: GPL-2.0\nx", "This project is licensed under the MIT License - see the LICENSE file for details\nx"]
+    got = {r.doc_id: r for r in licences.scan_licences(documents(spark, [*whole, *wrapped, terms, apache, gnu, *lines])).collect()}
+    n = len(whole)
+    assert [got[i].licence for i in range(n + 2)] == [*(name.removesuffix(".txt") for name in names), "MPL-2.0", "Apache-2.0"]
+    assert [got[i].notices for i in range(n + 2, n + 8)] == [["Apache-2.0"], ["GPL-2.0-or-later"], ["MIT"], ["GPL-2.0-or-later"], ["GPL-2.0-only"], ["MIT"]]
