@@ -10,11 +10,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "occupations", "members", "films", "film_ratings", "purchase_log", "web_pages",
-    "bike_hours", "posts", "vector_lines", "word_pairs", "socket_lines", "arm_log",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -57,10 +52,10 @@ def odd() -> str:
 def duck(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(data_dir):
+        table, kind = os.path.splitext(name)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
     return con
 
 
