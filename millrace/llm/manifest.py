@@ -21,6 +21,7 @@ from millrace.llm.common import written
 from millrace.operators.ranking import ordered_row_number
 
 FANOUT = 8
+SALTS = 64
 
 
 def digest(*parts: Column) -> Column:
@@ -110,8 +111,11 @@ def build_manifest(rows: DataFrame, group: str, key: str, leaf: str = "leaf", fa
     named = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = rows.select(named.alias("_group"), F.col(key).alias("_key"), F.struct(F.col(leaf).alias("digest"), F.struct(*rows.columns).alias("row")).alias("_child"))
     leaves = ordered_row_number(leaves, ["_key", "_child.digest"], ["_group"], "_number", kind="long")
+    # a group meets its size in as many parts as there are salts
+    leaves = leaves.withColumn("_salt", F.col("_number") % SALTS)
     sizes = leaves.groupBy("_group").agg(F.max("_number").alias("_size"))
-    leaves = leaves.join(sizes, "_group").select("_group", (F.col("_number") - 1).alias("_position"), "_size", "_child")
+    sizes = sizes.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    leaves = leaves.join(sizes, ["_group", "_salt"]).select("_group", (F.col("_number") - 1).alias("_position"), "_size", "_child")
     levels, subroots = _climb(leaves, fanout)
 
     heads = subroots.select("_group", F.struct(F.col("_top").alias("digest"), F.struct("_group", "_depth").alias("row")).alias("_child"))
