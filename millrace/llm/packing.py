@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import binary_column, slices, texts_of, tokenizer_path, word_encoder, written
+from millrace.llm.common import binary_column, slices, text_encoder, texts_of, tokenizer_path, written
 from millrace.sources.tables import read_table
 
 LENGTH = 2048
@@ -56,7 +56,7 @@ def _pack_partition(docs: DataFrame, vocabulary: str, end_id: int, length: int,
     """Pieces of each document with their window; window ids are unique across partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(vocabulary), end_id.to_bytes(4, "little")
+        encoder, end = text_encoder(vocabulary), end_id.to_bytes(4, "little")
         packed = OpenWindows(length, windows, TaskContext.get().partitionId() << 32)
         for batch in slices(batches):
             rows = []

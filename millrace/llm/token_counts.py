@@ -3,7 +3,7 @@
 Texts up to ``chunk_chars`` are encoded in one piece.  A longer text is cut
 into overlapping chunks that are encoded with offsets and spliced where both
 encodings start a word at the same character.  Such a place is stable: the
-vocabulary's split pattern looks at nothing before it, so from there on both
+vocabulary starts a word there whatever stands before it, so from there on both
 encodings are those of the whole text.  If an overlap holds no such place, it
 is doubled until one appears or it reaches back to the last such place; the
 next chunk then starts there and is twice as long.
@@ -11,7 +11,6 @@ next chunk then starts there and is twice as long.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,44 +18,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.common import slices, texts_of, tokenizer_path
+from millrace.llm.common import slices, text_encoder, texts_of, tokenizer_path
 from millrace.sources.tables import read_table
 
 CHUNK_CHARS = 8192
 OVERLAP_CHARS = 256
 
 
-def _word_starts(encoding, offset: int) -> tuple[np.ndarray, np.ndarray]:
-    """Characters at which a word starts, and the number of tokens before each."""
-    words = np.array([-1 if w is None else w for w in encoding.word_ids], np.int64)
-    first = np.flatnonzero(np.diff(words, prepend=-2) != 0)
-    starts = np.array(encoding.offsets, np.int64).reshape(-1, 2)[first, 0]
-    return starts + offset, first
-
-
 class ChunkCounter:
     """Counts tokens with memory bounded by a chunk, not by the text."""
 
     def __init__(self, path: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.encoder = text_encoder(path)
         # a word is final once this many characters after it are known: a special string may start there
-        self.margin = 1 + max(map(len, special), default=0)
+        self.margin = 1 + max(map(len, self.encoder.special), default=0)
         self.chunk, self.overlap = chunk_chars, max(overlap_chars, 2 * self.margin)
 
     def count(self, texts: list[str]) -> list[int]:
-        short = [t for t in texts if len(t) <= self.chunk]
-        counts = iter([len(e) for e in self.library.encode_batch_fast(short, add_special_tokens=False)])
-        return [next(counts) if len(t) <= self.chunk else self._count_long(t) for t in texts]
+        short = iter(self.encoder.encode([t for t in texts if len(t) <= self.chunk]))
+        return [len(next(short)) // 4 if len(t) <= self.chunk else self._count_long(t) for t in texts]
 
     def _encode(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
-        encoding = self.library.encode(text[start:end], add_special_tokens=False)
-        return *_word_starts(encoding, start), len(encoding)
+        places, before, n = self.encoder.word_starts(text[start:end])
+        return places + start, before, n
 
     def _count_long(self, text: str) -> int:
         """Encode chunk after chunk, each starting inside the last one, and splice them."""
@@ -84,9 +68,6 @@ class ChunkCounter:
         return total + n - skip
 
 
-_COUNTERS: dict[tuple, ChunkCounter] = {}
-
-
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` of every row of ``docs(doc_id, text)``.
 
@@ -95,8 +76,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, chunk_char
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (vocabulary, chunk_chars)
-        counter = _COUNTERS.get(key) or _COUNTERS.setdefault(key, ChunkCounter(*key))
+        counter = ChunkCounter(vocabulary, chunk_chars)
         for batch in slices(batches):
             counts = pa.array(counter.count(texts_of(batch)), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), counts], ["doc_id", "n_bytes", "n_tokens"])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import simple8b
-from millrace.llm.common import binary_column, default_partitions, slices, texts_of, tokenizer_path, word_encoder
+from millrace.llm.common import binary_column, default_partitions, slices, text_encoder, texts_of, tokenizer_path
 from millrace.llm.files import new_file, open_input
 from millrace.session import run_dir
 from millrace.sources.tables import read_table
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(vocabulary), end_id.to_bytes(4, "little")
+        encoder, end = text_encoder(vocabulary), end_id.to_bytes(4, "little")
         first, n_docs, n_ids = None, 0, 0
         with new_file(folder, ".tokens") as (uri, stream):
             doc_ids, ids, size = [], [], 0

@@ -19,7 +19,7 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from millrace.llm import bpe, exact_dedup, licences, near_dedup, packing, simple8b, token_counts, token_files, toxicity, vector_search, warc
-from millrace.llm.common import WordEncoder, tokenizer_path
+from millrace.llm.common import ByteEncoder, WordEncoder, open_vocabulary, tokenizer_path
 from millrace.llm.components import smallest_members
 from millrace.llm.licence_texts import LICENCES
 from millrace.llm.shingles import word_hashes
@@ -67,12 +67,16 @@ def test_token_counts_of_odd_rows(spark, byte_ids):
         assert (rows[i].n_bytes, rows[i].n_tokens, rows[i].over_limit) == (len((text or "").encode()), n, n > 1024)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_encoder_equals_the_library(name):
+@pytest.mark.parametrize("name, kind", [("byte_bpe_50k.json", ByteEncoder), ("word_bpe_49k.json", WordEncoder)])
+def test_fast_encoders_equal_the_library(name, kind):
     library, texts = Tokenizer.from_file(tokenizer_path(name)), [t or "" for t in mixed_texts()]
-    encoder = WordEncoder(tokenizer_path(name), cache_words=50)
-    assert encoder.split is not None
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    texts += [" " * 300_000 + "x", "".join(map(chr, range(0x3000))), *(f"x{chr(c)}the 1{chr(c)} {chr(c)}1 {chr(c)}{chr(c)} The{chr(c)}  !{chr(c)}" for c in range(0, 0xD800, 7))]
+    encoder = open_vocabulary(tokenizer_path(name))
+    assert type(encoder) is kind
+    encoder.cache_words = 50
+    for start in range(0, len(texts), 500):
+        some = texts[start : start + 500]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(some)] == [library.encode(t, add_special_tokens=False).ids for t in some]
 
 
 def test_bpe_round_trip_equals_the_library(spark, word_library):
