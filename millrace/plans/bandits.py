@@ -1,5 +1,5 @@
 """Logged-recommendation (bandit) jobs: arm scores, Thompson assignment, LinUCB,
-regret and time-to-reward survival regression.
+regret, the value of policies, and time-to-reward survival regression.
 
 The log holds one row per shown recommendation (rows equal in ``log_id`` are
 copies); ``reward`` is null while pending.  Arm names compare trimmed and
@@ -13,16 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.scalar import normalized_text
 from millrace.operators.clean import dedupe_on
-from millrace.operators.ranking import ordered_running_sum
-from millrace.session import run_dir
+from millrace.operators.ranking import ordered_row_number, ordered_running_sum
+from millrace.session import run_dir, shared_dir
 from millrace.sources.tables import read_table
 
 CONTEXT_DIM = 5
@@ -31,7 +28,7 @@ CONTEXT_DIM = 5
 def arm_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log_id with the arm name normalised."""
     log = read_table(spark, data_dir, "arm_log").select(
-        "log_id", "request_id", "member_id", "arm", "context", "shown_at", "reward", "rewarded_at"
+        "log_id", "request_id", "member_id", "arm", "propensity", "context", "shown_at", "reward", "rewarded_at"
     )
     return dedupe_on(log, ["log_id"]).withColumn("arm", normalized_text("arm"))
 
@@ -143,25 +140,17 @@ def _context_sums(log: DataFrame) -> DataFrame:
     )
 
 
-def linucb_choice(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
-    """Per-arm ridge estimates of reward from context; every logged request's best upper-confidence arm.
-
-    A = I + sum x x^T and b = sum r x are per-arm aggregates (d x d numbers per
-    arm); theta = A^-1 b is solved on the driver, written out, and each row is
-    scored with the resulting literals.  Ties go to the alphabetically first arm.
-    """
-    log = arm_log(spark, data_dir)
-    sums = sorted(_context_sums(log).collect(), key=lambda r: r.arm)
+def linucb_estimates(log: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """``arm, theta, A^-1`` of each arm by name, where A = I + sum x x^T and theta = A^-1 sum r x."""
     estimates = []
-    for r in sums:
-        a_mat = np.eye(CONTEXT_DIM) + np.array(r.xx, dtype=float).reshape(CONTEXT_DIM, CONTEXT_DIM)
-        a_inv = np.linalg.inv(a_mat)
-        theta = a_inv @ np.array(r.rx, dtype=float)
-        estimates.append((r.arm, theta, a_inv))
-    out = run_dir(spark, "linucb")
-    spark.createDataFrame(
-        [(arm, [float(v) for v in theta]) for arm, theta, _ in estimates], "arm string, theta array<double>"
-    ).write.mode("overwrite").parquet(f"{out}/theta")
+    for r in sorted(_context_sums(log).collect(), key=lambda r: r.arm):
+        a_inv = np.linalg.inv(np.eye(CONTEXT_DIM) + np.array(r.xx, dtype=float).reshape(CONTEXT_DIM, CONTEXT_DIM))
+        estimates.append((r.arm, a_inv @ np.array(r.rx, dtype=float), a_inv))
+    return estimates
+
+
+def linucb_best(estimates: list[tuple[str, np.ndarray, np.ndarray]], alpha: float = 1.0) -> Column:
+    """The arm with the highest upper-confidence score for a row's ``context``, and ``neg``, the score negated."""
     x = F.col("context")
     scores = []
     for arm, theta, a_inv in estimates:
@@ -170,44 +159,158 @@ def linucb_choice(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> Dat
         score = mean + F.lit(alpha) * F.sqrt(F.greatest(quad, F.lit(0.0)))
         # negated score first so array_min picks the largest score, then the first arm name
         scores.append(F.struct((-score).alias("neg"), F.lit(arm).alias("arm")))
-    if not scores:
+    return F.array_min(F.array(*scores))
+
+
+def linucb_choice(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Per-arm ridge estimates of reward from context; every logged request's best upper-confidence arm.
+
+    The sums behind the estimates are per-arm aggregates (d x d numbers per
+    arm); theta is solved on the driver, written out, and each row is scored
+    with the resulting literals.  Ties go to the alphabetically first arm.
+    """
+    log = arm_log(spark, data_dir)
+    estimates = linucb_estimates(log)
+    out = run_dir(spark, "linucb")
+    spark.createDataFrame(
+        [(arm, [float(v) for v in theta]) for arm, theta, _ in estimates], "arm string, theta array<double>"
+    ).write.mode("overwrite").parquet(f"{out}/theta")
+    if not estimates:
         return spark.createDataFrame([], "log_id long, arm string, score double")
-    best = F.array_min(F.array(*scores))
-    return log.select("log_id", best.alias("_b")).select(
+    return log.select("log_id", linucb_best(estimates, alpha).alias("_b")).select(
         "log_id", F.col("_b.arm").alias("arm"), (-F.col("_b.neg")).alias("score")
     )
 
 
-def reward_survival_regression(spark: SparkSession, data_dir: str, max_iter: int = 100) -> DataFrame:
-    """Weibull accelerated-failure-time model of hours from showing to reward.
+POLICIES = ["greedy", "upper_bound", "epsilon_greedy", "linucb", "uniform", "logged"]
 
-    Event when the reward is 1; censored when it is 0 (at ``rewarded_at``) or
-    pending (at the latest ``shown_at`` in the log).  Features: the 5 context
-    values and one-hot arm (last arm dropped, as the intercept carries it).
-    Times are floored at one second so the log-time model is defined.
+
+def policy_values(log: DataFrame, epsilon: float = 0.1) -> DataFrame:
+    """``policy, rows, value, std_error``: what each way of choosing arms would have earned per recommendation.
+
+    The earlier half of the rewarded rows teaches the policies, and the later
+    half judges them: a reward counts as often as the policy would show the
+    row's arm, over how often the log did.
+    """
+    usable = rewarded(log).where(F.col("propensity") > 0)
+    rows = ordered_row_number(usable, ["shown_at", "log_id"], name="_place", kind="bigint").checkpoint()
+    half = rows.count() // 2
+    taught, judging = rows.where(F.col("_place") <= half), rows.where(F.col("_place") > half)
+    # one row for each arm
+    arms = sorted(arm_statistics(taught, epsilon).collect(), key=lambda r: r.arm)
+    estimates = linucb_estimates(taught)
+
+    def shown(chosen: Column | str | None) -> Column:
+        return F.coalesce((F.col("arm") == chosen).cast("double"), F.lit(0.0)) if chosen is not None else F.lit(0.0)
+
+    def among(chances: dict[str, float]) -> Column:
+        return sum((F.when(F.col("arm") == arm, chance).otherwise(0.0) for arm, chance in chances.items()), F.lit(0.0))
+
+    chances = {
+        "greedy": shown(next((F.lit(r.arm) for r in arms if r.greedy), None)),
+        "upper_bound": shown(F.lit(max(arms, key=lambda r: r.upper).arm) if arms else None),  # the first of equals
+        "epsilon_greedy": among({r.arm: r.probability for r in arms}),
+        "linucb": shown(linucb_best(estimates)["arm"] if estimates else None),
+        "uniform": among({r.arm: 1.0 / len(arms) for r in arms}),
+        "logged": F.col("propensity"),
+    }
+    gain = {policy: chance * F.col("reward") / F.col("propensity") for policy, chance in chances.items()} | {"logged": F.col("reward").cast("double")}
+    each = judging.select(F.inline(F.array(*(F.struct(F.lit(p).alias("policy"), gain[p].alias("gain")) for p in POLICIES))))
+    found = each.groupBy("policy").agg(F.count(F.lit(1)).alias("rows"), F.avg("gain").alias("value"), (F.stddev_samp("gain") / F.sqrt(F.count(F.lit(1)))).alias("std_error"))
+    names = log.sparkSession.createDataFrame([(p,) for p in POLICIES], "policy string")
+    return names.join(found, "policy", "left").select("policy", F.coalesce("rows", F.lit(0)).alias("rows"), "value", "std_error")
+
+
+def policy_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of six ways to choose recommendation arms, told from logged rewards alone."""
+    return policy_values(arm_log(spark, data_dir))
+
+
+def survival_times(log: DataFrame) -> DataFrame:
+    """``arm, context, log_hours, event``: how long each recommendation waited for its reward.
+
+    A row that lacks the reward or its time is pending, and has waited until
+    the log's latest showing.  Times below a second count as one.
+    """
+    # a single row
+    latest = F.broadcast(log.agg(F.max("shown_at").alias("_end")))
+    pending = F.col("reward").isNull() | F.col("rewarded_at").isNull()
+    end = F.when(pending, F.col("_end")).otherwise(F.col("rewarded_at"))
+    hours = F.greatest((F.unix_micros(end) - F.unix_micros("shown_at")) / 3.6e9, F.lit(1 / 3600))
+    return log.join(latest, how="inner").select("arm", "context", F.log(hours).alias("log_hours"), (~pending & (F.col("reward") == 1)).cast("double").alias("event"))
+
+
+def fit_weibull(times: DataFrame, tolerance: float = 1e-8, max_steps: int = 100) -> tuple[dict[str, float], np.ndarray, float]:
+    """Each arm's constant, the weights of the context and the scale of a Weibull model of log time.
+
+    Maximum likelihood by Newton steps.  With the inverse scale and the
+    weights divided by the scale as unknowns, the likelihood has a single
+    peak.  A step reads one row of sums per arm.  Arms without any event are
+    left out: the longer their rewards take, the likelier the log.
+    """
+    spark, d = times.sparkSession, CONTEXT_DIM
+    z = [*(-F.col("context")[i] for i in range(d)), F.lit(-1.0), F.col("log_hours")]
+    starts = times.groupBy("arm").agg(F.sum("event").alias("n"), F.sum(F.exp("log_hours")).alias("t")).where("n > 0").collect()
+    arms = {r.arm: i for i, r in enumerate(sorted(starts, key=lambda r: r.arm))}
+    if not arms:
+        return {}, np.full(d, np.nan), np.nan
+    size = d + len(arms) + 1
+    point = np.zeros(size)
+    point[-1] = 1.0
+    for r in starts:
+        point[d + arms[r.arm]] = np.log(r.t / r.n)
+
+    def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The log likelihood at a point, its slope and its curvature."""
+        table = F.broadcast(spark.createDataFrame([(arm, [*map(float, at[:d]), float(at[d + i]), float(at[-1])]) for arm, i in arms.items()], "arm string, at array<double>"))
+        rows = times.join(table, "arm")
+        e = sum((z[i] * F.col("at")[i] for i in range(1, d + 2)), z[0] * F.col("at")[0])
+        weight = F.exp(e)
+        sums = rows.groupBy("arm").agg(
+            F.sum(F.col("event") * (e + F.log(F.col("at")[d + 1])) - weight).alias("value"),
+            F.sum("event").alias("n"),
+            F.array(*(F.sum((F.col("event") - weight) * x) for x in z)).alias("slope"),
+            F.array(*(F.sum(weight * x * y) for x in z for y in z)).alias("bend"),
+        )
+        value, slope, bend = 0.0, np.zeros(size), np.zeros((size, size))
+        for r in sorted(sums.collect(), key=lambda r: r.arm):
+            own = [*range(d), d + arms[r.arm], size - 1]
+            value += r.value
+            slope[own] += r.slope
+            slope[-1] += r.n / at[-1]
+            bend[np.ix_(own, own)] += np.array(r.bend).reshape(d + 2, d + 2)
+            bend[-1, -1] += r.n / at[-1] ** 2
+        return value, slope, bend
+
+    value, slope, bend = measure(point)
+    for _ in range(max_steps):
+        step = np.linalg.lstsq(bend, slope, rcond=None)[0]
+        rise = slope @ step
+        if rise <= tolerance * tolerance * max(1.0, abs(value)):
+            scale = 1.0 / point[-1]
+            return {arm: float(point[d + i] * scale) for arm, i in arms.items()}, point[:d] * scale, float(scale)
+        share = 1.0
+        while True:
+            tried = point + share * step
+            new = measure(tried) if tried[-1] > 0 else (-np.inf,)
+            if new[0] >= value + 1e-4 * share * rise - 1e-11 * abs(value):
+                break
+            share /= 2
+        point, (value, slope, bend) = tried, new
+    raise RuntimeError(f"the survival fit did not settle in {max_steps} steps")
+
+
+def reward_survival_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How context and arm stretch the time from a recommendation to its reward (log hours, Weibull).
+
+    An arm that never earned a reward has no finite coefficient; its value is null.
     """
     log = arm_log(spark, data_dir)
-    latest = log.agg(F.max("shown_at").alias("_end"))
-    end = F.when(F.col("reward").isNull(), F.col("_end")).otherwise(F.col("rewarded_at"))
-    hours = (F.unix_micros(end) - F.unix_micros(F.col("shown_at"))) / 3.6e9
-    data = log.join(F.broadcast(latest), how="inner").select(
-        "arm",
-        array_to_vector(F.col("context")).alias("ctx"),
-        F.greatest(hours, F.lit(1.0 / 3600.0)).alias("label"),
-        F.when(F.col("reward") == 1, 1.0).otherwise(0.0).alias("censor"),
-    )
-    indexer = StringIndexer(inputCol="arm", outputCol="arm_index", stringOrderType="alphabetAsc").fit(data)
-    encoded = OneHotEncoder(inputCol="arm_index", outputCol="arm_vec", dropLast=True).fit(
-        indexer.transform(data)
-    )
-    prepared = VectorAssembler(inputCols=["ctx", "arm_vec"], outputCol="features").transform(
-        encoded.transform(indexer.transform(data))
-    )
-    model = AFTSurvivalRegression(maxIter=max_iter, tol=1e-9).fit(prepared)
-    arms = list(indexer.labels)[:-1]
-    names = ["intercept"] + [f"context_{i}" for i in range(CONTEXT_DIM)] + [f"arm_{a}" for a in arms]
-    values = [float(model.intercept)] + [float(v) for v in model.coefficients] + [float(model.scale)]
-    rows = list(zip(names + ["scale"], values))
+    shared_dir(spark)
+    times = survival_times(log).checkpoint()
+    arms, context, scale = fit_weibull(times)
+    names = sorted(r.arm for r in times.select("arm").distinct().collect())
+    rows = [(f"context_{i + 1}", float(v)) for i, v in enumerate(context)] + [(arm, arms.get(arm)) for arm in names] + [("scale", scale)]
     return spark.createDataFrame(rows, "term string, value double")
 
 
