@@ -67,8 +67,10 @@ def drop_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         return rows.withColumns({"_id": F.coalesce(id_col, F.lit(0).cast("long")), "_no_id": F.col(id_col).isNull()})
 
     kept = keyed(text_groups(docs, salts), "keep_id").select(*keys)
-    rows = keyed(_digested(docs, _sha256).drop("_content"), "doc_id")
-    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    # the caller's columns are packed, so that none can clash with those made here
+    packed = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    rows = keyed(_digested(packed, _sha256), "doc_id").select(*keys, "_row")
+    return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select("_row.*")
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

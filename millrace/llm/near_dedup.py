@@ -178,9 +178,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunks:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that stay, one document for each group, with all their columns."""
-    dropped = near_duplicates(docs, words, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay, one document for each group, with all their columns.
+
+    Texts without an id come after all others, in an order of their own.  Rows
+    that repeat an id, or a text without one, stay or go together.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(F.coalesce("doc_id", unnamed).alias("doc_id"), "text", F.struct(*docs.columns).alias("_row"))
+    dropped = near_duplicates(rows, words, percent).where("NOT kept").select("doc_id").distinct()
+    return rows.join(dropped, "doc_id", "left_anti").select("_row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_exact_groups_match_sql(spark, odd):
 
 def test_exact_dedup_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "A b", "x"), (2, "a B", "y"), (2, "a B", "y"), (None, None, None), (3, "", "z"), (4, "É", "z"), (5, "é", "z")], DOCS)
-    docs = docs.selectExpr("*", "lang AS _salt", "lang AS n")
+    docs = docs.selectExpr("*", *(f"lang AS {c}" for c in ("_salt", "n", "_id", "_no_id", "_digest", "_content", "_row")))
     groups = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(docs, salts=3).collect()}
     assert groups == {1: (2, 3, False), 2: (2, 3, True), None: (3, 2, False), 3: (3, 2, True), 4: (4, 1, True), 5: (5, 1, True)}
     kept = exact_dedup.drop_duplicates(docs)
@@ -175,6 +175,14 @@ def test_near_dedup_keeps_columns_and_clean_documents(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id_go_too(spark):
+    base = [f"word{i}" for i in range(60)]
+    near, other = " ".join([*base, "more"]), " ".join(reversed(base))
+    rows = [(None, near, "a"), (7, " ".join(base), "b"), (None, other, "c"), (None, other + " more", "d"), (None, None, "e"), (8, None, "f")]
+    kept = {r.lang for r in near_dedup.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept in ({"b", "c", "e", "f"}, {"b", "d", "e", "f"})
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (7, 7), (None, 1)], "a long, b long")
     got = {r.id: r.component_id for r in smallest_members(links).collect()}
