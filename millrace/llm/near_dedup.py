@@ -11,9 +11,12 @@ similarity of at least ``percent`` per cent.  The steps:
    left out, so that all such pairs share a key.
 4. The smallest id of a key is its hub.  All sets of a hub are compared on
    their full shingles: first with the hub, then those unlike the hub with the
-   rest.  Large groups are dealt into blocks, and every pair of blocks is
-   compared in a task of its own.  Only links that join groups leave a task.
-5. Links are closed into components.
+   rest.  Large groups are dealt into blocks, each compared in a task of its
+   own with the hub beside it.  Only links that join groups leave a task.
+5. Sets that are not joined to the hub inside their block meet the other
+   blocks.  A large group of near copies has few of them, so its texts are
+   moved once or twice, however large it is.
+6. Links are closed into components.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.common import slices, written
@@ -32,6 +35,7 @@ from millrace.sources.tables import read_table
 
 CHUNKS, WIDTH = 10, 5
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1_000_000
+SALTS = 64
 
 
 def _signature(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -77,8 +81,11 @@ def _keys(sets: DataFrame, chunks: int, width: int) -> DataFrame:
     return sets.select("id", "signature").mapInArrow(run, "key long, id long")
 
 
-def _links_within(ids: np.ndarray, sets: list[np.ndarray], hub: int, percent: int) -> list[tuple[int, int]]:
-    """Links that join the similar ones among ``sets``: a tree for each group, not all pairs."""
+def _joined(sets: list[np.ndarray], hub: int | None, asking: np.ndarray, percent: int) -> np.ndarray:
+    """For each of ``sets``, a set that it is joined to by similar ones, the same for all that are joined.
+
+    The sets unlike the ``hub`` are compared with all; without a hub, those ``asking`` are.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -100,58 +107,105 @@ def _links_within(ids: np.ndarray, sets: list[np.ndarray], hub: int, percent: in
         return mask
 
     label = np.arange(len(sets))
-    near = similar(np.array([hub]))[0]
-    label[near] = hub
-    rest = np.flatnonzero(~near)
-    if len(rest) > 1 or (len(rest) and near.sum() > 1):
-        for mask in similar(rest):  # one set joins all groups that it links to
+    if hub is not None:
+        near = similar(np.array([hub]))[0]
+        label[near] = hub
+        asking = np.flatnonzero(~near)
+    if len(asking):
+        for mask in similar(asking):  # one set joins all groups that it links to
             around = np.unique(label[mask])
             if len(around) > 1:
                 label[np.isin(label, around)] = around[0]
-    return [(int(ids[i]), int(ids[label[i]])) for i in range(len(sets)) if ids[i] != ids[label[i]]]
+    return label
 
 
 def _compare(groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b`` links inside each (hub, part) of ``groups(hub, part, id, text)``, which comes sorted by them."""
+    """``a, b`` links inside each (hub, part) of ``groups(hub, part, id, asks, text)``, which comes sorted by them.
+
+    Where ``asks`` is null, a row ``a, hub`` without ``b`` follows for each set that isn't joined to the hub.
+    """
+
+    def links(at: list, ids: list[int], asks: list[bool | None], sets: list[np.ndarray]) -> Iterator[tuple]:
+        if len(ids) < 2:
+            return
+        hub = ids.index(at[0]) if asks[0] is None else None
+        label = _joined(sets, hub, np.flatnonzero([a is True for a in asks]), percent)
+        yield from ((id, ids[other], None) for id, other in zip(ids, label) if id != ids[other])
+        if hub is not None:
+            yield from ((ids[i], None, at[0]) for i in np.flatnonzero(label != label[hub]))
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["a", "b", "hub"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, ids, sets, links = None, [], [], []
+        at, ids, asks, sets, found = None, [], [], [], []
         for batch in slices(batches, 256):
-            for *group, id, text in zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "id", "text")), strict=True):
+            for *group, id, asked, text in zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "id", "asks", "text")), strict=True):
                 if group != at:
-                    if len(ids) > 1:
-                        links += _links_within(np.array(ids), sets, ids.index(at[0]), percent)
-                    at, ids, sets = group, [], []
+                    found += links(at, ids, asks, sets)
+                    at, ids, asks, sets = group, [], [], []
                 ids.append(id)
+                asks.append(asked)
                 sets.append(shingle_hashes(text, words))
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([x for _, x in links], pa.int64())], ["a", "b"])
-            links = []
-        if len(ids) > 1:
-            links = _links_within(np.array(ids), sets, ids.index(at[0]), percent)
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([x for _, x in links], pa.int64())], ["a", "b"])
+            yield batch_of(found)
+            found = []
+        yield batch_of(list(links(at, ids, asks, sets)))
+
+    return groups.mapInArrow(run, "a long, b long, hub long")
+
+
+def _blocks() -> Column:
+    """How many blocks of bounded size a group needs."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
 
-    return groups.mapInArrow(run, "a long, b long")
 
+def _with_blocks(members: DataFrame, blocks: DataFrame, how: str) -> DataFrame:
+    """``members`` with the columns of ``blocks(hub, ...)``; a large group meets its row in as many parts as there are salts."""
+    salted = blocks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return members.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")).join(salted, ["hub", "_salt"], how).drop("_salt")
 
-def _candidate_groups(sets: DataFrame, chunks: int, width: int) -> DataFrame:
-    """``hub, part, id``: the sets to compare with one another, in parts of bounded size."""
+
+def _candidates(sets: DataFrame, chunks: int, width: int) -> DataFrame:
+    """``hub, id, n_shingles, blocks``: the sets to compare with one another, and the blocks to deal them into."""
     keys = _keys(sets, chunks, width)
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
     members = written(keys.join(hubs, "key").select("hub", "id").distinct().join(sets.select("id", "n_shingles"), "id"), "near_dedup")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    large = members.groupBy("hub").agg(blocks.alias("blocks")).where("blocks > 1")
-    dealt = members.join(large, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    n = F.col("blocks")
-    own, numbers = F.pmod(F.xxhash64("id"), n).cast("int"), F.sequence(F.lit(0), n - 1)
-    pair = lambda x, y: F.least(x, y) * n + F.greatest(x, y)
-    # a set meets the sets of every other block; the hub takes part in every pair of blocks
-    beside = lambda x: F.transform(F.filter(numbers, lambda y: y != x), lambda y: pair(x, y))
-    parts = (
-        F.when(n == 1, F.array(F.lit(0)))
-        .when(F.col("id") == F.col("hub"), F.array_distinct(F.flatten(F.transform(numbers, beside))))
-        .otherwise(beside(own))
-    )
-    return dealt.select("hub", F.explode(parts).alias("part"), "id")
+    large = members.groupBy("hub").agg(_blocks().alias("blocks")).where("blocks > 1")
+    return written(_with_blocks(members, large, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))), "near_dedup")
+
+
+def _dealt(n: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+
+def _up_to(n: str) -> Column:
+    return F.sequence(F.lit(0), F.col(n) - 1)
+
+
+def _links(candidates: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: links that join all similar sets of each hub."""
+
+    def compared(groups: DataFrame) -> DataFrame:
+        # merged at every size: the table of candidates grows with the corpus, and must not be broadcast
+        texts = docs.select(F.col("doc_id").alias("id"), "text").hint("merge")
+        rows = groups.join(texts, "id").repartition("hub", "part").sortWithinPartitions("hub", "part")
+        return written(_compare(rows.select("hub", "part", "id", "asks", "text"), words, percent), "near_dedup")
+
+    # the hub takes part in every block
+    block = F.when(F.col("id") == F.col("hub"), _up_to("blocks")).otherwise(F.array(_dealt("blocks")))
+    found = compared(candidates.select("hub", F.explode(block).alias("part"), "id", F.lit(None).cast("boolean").alias("asks")))
+    links = found.where("b IS NOT NULL").select("a", "b")
+    large = candidates.where("blocks > 1")
+    apart = large.join(found.where("b IS NULL").select("hub", F.col("a").alias("id")), ["hub", "id"], "left_semi")
+    apart = written(apart, "near_dedup")
+    if apart.isEmpty():
+        return links
+    # every block of them meets every block of the whole group
+    rounds = apart.groupBy("hub").agg(_blocks().alias("rounds"))
+    asking = _with_blocks(apart, rounds, "inner").select("hub", "id", F.explode(F.transform(_up_to("blocks"), lambda x: _dealt("rounds") * F.col("blocks") + x)).alias("part"), F.lit(True).alias("asks"))
+    asked = _with_blocks(large, rounds, "inner").select("hub", "id", F.explode(F.transform(_up_to("rounds"), lambda x: x * F.col("blocks") + _dealt("blocks"))).alias("part"), F.lit(False).alias("asks"))
+    both = asking.unionByName(asked).groupBy("hub", "part", "id").agg(F.max("asks").alias("asks"))
+    return links.unionByName(compared(both).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunks: int = CHUNKS, width: int = WIDTH) -> DataFrame:
@@ -167,11 +221,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, chunks:
     by_set = ["n_shingles", "set_hash"]
     distinct = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*by_set, "signature").agg(F.min("doc_id").alias("id"))
     distinct = written(distinct, "near_dedup")
-    groups = _candidate_groups(distinct, chunks, width)
-    # merged at every size: the table of candidates grows with the corpus, and must not be broadcast
-    texts = docs.select(F.col("doc_id").alias("id"), "text").hint("merge")
-    compared = groups.join(texts, "id").repartition("hub", "part").sortWithinPartitions("hub", "part").select("hub", "part", "id", "text")
-    joined = smallest_members(_compare(compared, words, percent))
+    joined = smallest_members(_links(_candidates(distinct, chunks, width), docs, words, percent))
     roots = distinct.join(joined, "id", "left").select(*by_set, F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return described.join(roots, by_set, "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id").eqNullSafe(component)).alias("kept"))

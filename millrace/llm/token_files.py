@@ -29,6 +29,7 @@ from millrace.session import run_dir
 from millrace.sources.tables import read_table
 
 MAGIC = b"MRTOKEN1"
+NO_ID = -(1 << 63)  # stands for a missing id
 FRAME_IDS = 1_000_000
 
 
@@ -56,8 +57,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
     """Write ``docs(doc_id, text)`` and return ``path, first_id, n_docs, n_ids``, one row for each file.
 
     A null text counts as empty: its document holds only ``end_id``.  Rows
-    without an id are left out, as they have no place in the order; rows that
-    repeat one follow each other.
+    without an id come first; rows that repeat one follow each other.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
         if n_docs:
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (uri, first, n_docs, n_ids)], ["path", "first_id", "n_docs", "n_ids"])
 
-    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     ordered = rows.repartitionByRange(default_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(run, "path string, first_id long, n_docs long, n_ids long")
 
@@ -94,7 +94,7 @@ def read_token_files(spark: SparkSession, files: list[tuple[str, int]]) -> DataF
                     for doc_ids, sizes, ids in frames(stream):
                         ends = np.cumsum(sizes)
                         raw = [x.tobytes() for x in np.split(ids, ends[:-1])]
-                        yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(start + ends - sizes), binary_column(raw)], ["doc_id", "start", "ids"])
+                        yield pa.RecordBatch.from_arrays([pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(start + ends - sizes), binary_column(raw)], ["doc_id", "start", "ids"])
                         start += int(ends[-1])
 
     rows = spark.createDataFrame(files, "path string, start long").repartition(max(1, len(files)), "path")

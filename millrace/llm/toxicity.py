@@ -85,8 +85,8 @@ def strength(automaton: ahocorasick.Automaton, text: str) -> float:
 
 
 def _terms(text: str) -> set[str]:
-    """Each word with a closing blank, and its beginnings."""
-    words = {w for w in fold(text).split() if len(w) >= _SHORTEST}
+    """Each word with a closing blank, and the beginnings of longer words."""
+    words = set(fold(text).split())
     return {f"{w} " for w in words} | {w[:n] for w in words for n in range(_SHORTEST, min(len(w), LONGEST_START) + 1)}
 
 

@@ -200,9 +200,9 @@ def test_word_aligned_coding_round_trips():
 
 
 def test_token_files_hold_every_document_in_order(spark, word_library):
-    rows = [(d, t, "x") for d, t in reversed(list(enumerate(ODD_TEXTS)))] + [(3, "again", "x")]
+    rows = [(d, t, "x") for d, t in reversed(list(enumerate(ODD_TEXTS)))] + [(3, "again", "x"), (None, "no id", "x"), (None, None, "x")]
     got = token_files.corpus_token_files(spark.createDataFrame(rows, DOCS), tokenizer_path("word_bpe_49k.json"), end_id=2).orderBy("start").collect()
-    assert [r.doc_id for r in got] == sorted(d for d, _, _ in rows)
+    assert [r.doc_id for r in got] == sorted((d for d, _, _ in rows), key=lambda d: -1 if d is None else d)
     at = 0
     for r in got:
         ids = np.frombuffer(r.ids, "<u4").tolist()
