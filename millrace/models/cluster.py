@@ -72,6 +72,8 @@ def fuzzy_c_means(
     """
     data = df.select(id_col, F.col(vec).cast("array<double>").alias(vec)).persist()
     try:
+        if data.isEmpty():
+            return data.select(id_col, F.lit(0).alias("cluster"), F.lit(0.0).alias("membership"))
         dim = len(data.select(vec).first()[vec])
         start = (
             data.orderBy(F.xxhash64(F.lit(seed), F.col(id_col).cast("string")), id_col)

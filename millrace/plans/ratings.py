@@ -77,7 +77,7 @@ def load_film_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
         "status", F.when(F.col("failed_rule").isNull(), "valid").otherwise("quarantined")
     )
     tagged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/tagged")
-    stored = spark.read.parquet(f"{out}/tagged")
+    stored = spark.read.schema(tagged.schema).parquet(f"{out}/tagged")
     stored.where(F.col("status") == "quarantined").drop("status").distinct().write.mode("overwrite").parquet(f"{out}/quarantine")
     valid = stored.where(F.col("status") == "valid").select(*RATING_COLUMNS)
     latest = latest_per_key(valid, ["member_id", "film_id"], ["rated_at", "rating"], [])
