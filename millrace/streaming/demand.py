@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from millrace.plans.bikes import BIKE_FEATURES, TARGET
 from millrace.session import run_dir
-from millrace.streaming.sources import read_table_stream
+from millrace.streaming.sources import ALL_FILES, read_table_stream
 from millrace.streaming.words import path_exists
 
 LINE = "instant long, dteday string, " + ", ".join(f"{c} double" for c in [*BIKE_FEATURES, TARGET])
 _REPORT = "dteday string, rows long, rmse double, mae double, baseline_rmse double"
-_ALL_FILES = (1 << 31) - 1
 
 
 def _values() -> list:
@@ -115,6 +114,6 @@ def stream_demand_learning(spark: SparkSession, data_dir: str, out_dir: str | No
     """How well each day's rentals are predicted by a model that has learnt from all days before."""
     out = out_dir or run_dir(spark, "stream_demand_learning")
     # files hold days in any order, so those that are there at the start come together
-    table = read_table_stream(spark, data_dir, "bike_hours", _ALL_FILES)
+    table = read_table_stream(spark, data_dir, "bike_hours", ALL_FILES)
     lines = table.select(F.to_json(F.struct("instant", "dteday", *BIKE_FEATURES, TARGET)).alias("value"))
     return read_demand_report(spark, learn_demand(lines, out))
